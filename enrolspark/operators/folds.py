@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from ..session import ship_package
+
 MINUTE_MS = 60_000
 
 
@@ -54,6 +56,7 @@ def keyed_fold(df: DataFrame, key: str, make_state: Callable[[], object],
                 out.append(step(state, r))
             yield pd.DataFrame(out, columns=out_fields)
 
+    ship_package(df.sparkSession)
     return (df.repartition(key).sortWithinPartitions(key, *order)
             .mapInPandas(run, out_schema))
 

@@ -83,3 +83,36 @@ def ensure_checkpoint(spark: SparkSession) -> None:
     d = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(d, "rdd-checkpoints"))
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Jobs that run Python on executors (the folds, the escape fallback) need
+    the package there. It is zipped into the shared folder and added with
+    ``addPyFile``, so it does not depend on how the executors were started.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import zipfile
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = new_output_dir(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        # Object or distributed storage: deployments there ship the package
+        # with --py-files instead.
+        return
+    os.makedirs(local, exist_ok=True)
+    zpath = os.path.join(local, "enrolspark.zip")
+    with zipfile.ZipFile(zpath, "w") as z:
+        for d, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(d, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(id(sc))

@@ -1,0 +1,107 @@
+"""The global request quota as a stateful stream.
+
+Rows are buffered per address in streaming state until the event-time
+watermark (30 minutes of allowed lateness) passes them, then applied in
+(ts, seq) order with the same step function as the batch fold, so the result
+does not depend on micro-batch boundaries or restarts. An event-time timeout
+at the oldest buffered row wakes the address when the watermark moves.
+
+The end of a finite input is marked by one control row, carrying no address,
+whose time lies past the last row plus the lateness; it advances the watermark
+so every buffered row is applied. It is written into the job's own folder and
+never reaches the output.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from ..operators import folds
+from ..operators.traffic import base_path, origin_refused
+from ..schema import REQUEST_LOG
+from ..session import ship_package
+
+LATENESS = "30 minutes"
+LATENESS_MS = 30 * folds.MINUTE_MS
+OUT_SCHEMA = "seq long, ip string, counted boolean, window_start_ms long, hit int, blocked boolean"
+STATE_SCHEMA = "start long, count int, pending string"
+
+
+def _quota_state_fn(window_ms: int, limit: int):
+    step = folds.quota_step(window_ms, limit)
+
+    def fn(key, batches, state):
+        if state.exists:
+            start, count, pending = state.get
+            pending = json.loads(pending)
+        else:
+            start, count, pending = None, 0, []
+        for pdf in batches:
+            pending.extend([int(t), int(s)] for t, s in zip(pdf["ts_ms"], pdf["seq"]))
+        wm = state.getCurrentWatermarkMs()
+        pending.sort()
+        ready = [p for p in pending if p[0] <= wm]
+        rest = [p for p in pending if p[0] > wm]
+        qs = folds.QuotaState()
+        qs.start, qs.count = start, count
+        out = [step(qs, {"ts_ms": t, "seq": s}) for t, s in ready]
+        if rest:
+            state.update((qs.start, qs.count, json.dumps(rest)))
+            state.setTimeoutTimestamp(rest[0][0])
+        elif qs.start is not None and qs.start + window_ms > wm:
+            # Only the open window is kept; it is forgotten once the watermark
+            # passes its end, since any later row opens a new window anyway.
+            state.update((qs.start, qs.count, "[]"))
+            state.setTimeoutTimestamp(qs.start + window_ms)
+        elif state.exists:
+            state.remove()
+        cols = ["seq", "ip", "counted", "window_start_ms", "hit", "blocked"]
+        yield pd.DataFrame([{"seq": o["seq"], "ip": key[0], "counted": True,
+                             "window_start_ms": o["window_start_ms"], "hit": o["hit"],
+                             "blocked": o["blocked"]} for o in out], columns=cols)
+
+    return fn
+
+
+def counted_requests(requests: DataFrame) -> DataFrame:
+    counted = (base_path(F.col("path")) != "/health") & ~origin_refused(F.col("origin"))
+    return requests.withColumn("counted", counted)
+
+
+def run_stream_rate_limit(spark: SparkSession, source_glob: str, marker_dir: str, sink: str,
+                          checkpoint: str):
+    """Start the quota stream over ``source_glob`` plus the end-of-input marker folder."""
+    ship_package(spark)
+    rows = spark.readStream.schema(REQUEST_LOG).parquet(source_glob)
+    marker = spark.readStream.schema(REQUEST_LOG).parquet(marker_dir)
+    s = (rows.unionByName(marker).withWatermark("ts", LATENESS)
+         .dropDuplicatesWithinWatermark(["seq"]))
+    s = counted_requests(s).withColumn("ts_ms", F.unix_millis("ts"))
+    fn = _quota_state_fn(15 * folds.MINUTE_MS, 200)
+    decided = (s.filter(F.col("counted") & F.col("ip").isNotNull())
+               .select("ip", "ts", "ts_ms", "seq")
+               .groupBy("ip")
+               .applyInPandasWithState(fn, OUT_SCHEMA, STATE_SCHEMA, "append",
+                                       GroupStateTimeout.EventTimeTimeout))
+    uncounted = (s.filter(~F.col("counted") & F.col("ip").isNotNull())
+                 .select("seq", "ip", F.lit(False).alias("counted"),
+                         F.lit(None).cast("long").alias("window_start_ms"),
+                         F.lit(None).cast("int").alias("hit"), F.lit(False).alias("blocked")))
+    out = decided.unionByName(uncounted)
+    return (out.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
+
+
+def write_end_marker(spark: SparkSession, requests: DataFrame, marker_dir: str) -> None:
+    """One control row past the last event plus the lateness (no address, no seq)."""
+    last = requests.agg(F.max("ts").alias("ts"))
+    (last.select(F.lit(None).cast("long").alias("seq"),
+                 (F.col("ts") + F.expr("INTERVAL 2 HOURS")).alias("ts"),
+                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in REQUEST_LOG.fields
+                   if f.name not in ("seq", "ts")])
+     .select(*REQUEST_LOG.fieldNames()).write.mode("errorifexists").parquet(marker_dir))
