@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.time import utc_day
 from ..operators import intake as I
 from ..session import new_output_dir
 from ..sources import sinks
@@ -58,5 +59,5 @@ def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
 def intake_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Form outcomes per UTC day, route, status and reason."""
     r = run_intake(spark, root)["receipts"]
-    return (r.groupBy(F.to_date("ts").alias("day"), "route", "status", "reason")
+    return (r.groupBy(utc_day(F.col("ts")).alias("day"), "route", "status", "reason")
             .agg(F.count("*").alias("forms")))
