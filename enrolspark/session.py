@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,7 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.ansi.enabled": "false",
 }
 
@@ -85,29 +87,21 @@ def ensure_checkpoint(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(d, "rdd-checkpoints"))
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per context).
+    """Make this package importable by Python workers (once per application).
 
-    Jobs that run Python on executors (the folds, the escape fallback) need
-    the package there. It is zipped into the shared folder and added with
-    ``addPyFile``, so it does not depend on how the executors were started.
+    The package is zipped on the machine that runs the driver program and handed to Spark with
+    ``addPyFile``. Spark itself serves the file to every executor, so this works with any
+    kind of shared storage and however the executors were started.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    import zipfile
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = new_output_dir(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        # Object or distributed storage: deployments there ship the package
-        # with --py-files instead.
-        return
-    os.makedirs(local, exist_ok=True)
-    zpath = os.path.join(local, "enrolspark.zip")
+    zpath = os.path.join(tempfile.mkdtemp(prefix="run-"), "enrolspark.zip")
     with zipfile.ZipFile(zpath, "w") as z:
         for d, _, files in os.walk(pkg):
             for f in files:
@@ -115,4 +109,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(d, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(zpath)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
