@@ -7,10 +7,12 @@ stage returns as Parquet in the shared folder and reads it again as the next sta
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from enrolspark.llm.decontaminate import remove_overlaps
 from enrolspark.llm.ngram_join import drop_near_copies
 from enrolspark.llm.quality_rules import apply_rules, learn_cutoffs
+from enrolspark.llm.sampling import keep_rows
 from enrolspark.llm.shard_table import assign_shards
 from enrolspark.llm.source_mix import cyclic_weights, mix_sources
 from enrolspark.session import new_output_dir
@@ -20,7 +22,8 @@ from enrolspark.sources.tables import table_path
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     good = spark.read.parquet(table_path(root, "labels")).where("quality = 1")
-    return apply_rules(docs, learn_cutoffs(docs, good)).where("kept").select(docs.columns)
+    judged = apply_rules(docs, learn_cutoffs(docs, good))
+    return keep_rows(judged, F.col("kept")).select(docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
