@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .decontaminate import find_overlaps
+from .language_model import score_texts
 from .line_dedup import line_groups
 from .ngram_join import ngram_join
 from .page_text import extract_text, fit_page_labeller
@@ -99,3 +100,9 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     pages = _read(spark, root, "pages").select("page_id", "url", "html")
     return extract_text(spark, pages, fit_page_labeller(spark, pages)).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model that learns from six sevenths of the ids."""
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    return score_texts(spark, docs, F.coalesce(_remainder(7) == 2, F.lit(False)))
