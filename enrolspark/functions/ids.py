@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import trim_ws
+
 MAX_PATH_ID = 2147483647
 
 
@@ -20,6 +22,15 @@ def path_id(c: Column) -> Column:
     return F.when((v >= 1) & (v <= MAX_PATH_ID), v)
 
 
+def number(c: Column) -> Column:
+    """Numeric value of decimal text, trimmed of all white space, else null.
+
+    The cast alone would also take type suffixes, as in '7d'.
+    """
+    t = trim_ws(c)
+    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), t.try_cast("double"))
+
+
 def whole_number(c: Column) -> Column:
     """Numeric value of trimmed text that reads as a whole number, else null.
 
@@ -27,6 +38,6 @@ def whole_number(c: Column) -> Column:
     read as a double first, as a loosely typed form value is, then checked to
     be integral and within the long range.
     """
-    d = F.trim(c).try_cast("double")
+    d = number(c)
     ok = d.isNotNull() & (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18))
     return F.when(ok, d.cast("long"))

@@ -63,7 +63,7 @@ def _prepared_attempts(attempts: DataFrame, staff: DataFrame) -> DataFrame:
                     F.col("acct.id").alias("admin_id"), result.alias("result"))
 
 
-def login_outcomes(attempts: DataFrame, staff: DataFrame, max_rounds: int = 50) -> DataFrame:
+def login_outcomes(attempts: DataFrame, staff: DataFrame) -> DataFrame:
     """Every attempt labelled as the login route answers it, with fold details.
 
     ``attempts`` holds each seq once. Columns: seq, ip, ts, username (trimmed),
@@ -75,7 +75,7 @@ def login_outcomes(attempts: DataFrame, staff: DataFrame, max_rounds: int = 50)
     a = _prepared_attempts(attempts, staff).checkpoint()
     guess = a.select("seq", ((F.col("result") == "success") & F.col("valid")).alias("refund"))
     guess = guess.checkpoint()
-    for _ in range(max_rounds):
+    while True:  # every round settles at least one more row in order
         q = folds.quota_fold(a.join(guess, "seq"), "ip", LOGIN_WINDOW_MS, LOGIN_LIMIT, "refund")
         reach = a.join(q.select("seq", "blocked"), "seq").filter(~F.col("blocked") & F.col("valid"))
         lk = folds.lock_fold(reach)
@@ -91,8 +91,6 @@ def login_outcomes(attempts: DataFrame, staff: DataFrame, max_rounds: int = 50)
         guess = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError("login outcomes did not settle")
     return out.select(
         "seq", "ip", "ts", F.col("user").alias("username"), "outcome",
         _status(F.col("outcome"), LOGIN_STATUS).alias("status"),
@@ -240,7 +238,7 @@ def reset_outcomes(events: DataFrame) -> DataFrame:
                      F.when(outcome == "accepted", F.col("admin_id")).alias("admin_id"))
 
 
-def apply_resets(staff: DataFrame, resets: DataFrame, max_rounds: int = 50) -> tuple:
+def apply_resets(staff: DataFrame, resets: DataFrame) -> tuple:
     """Apply accepted resets in (ts, seq) order; a name held by another account
     at that moment refuses the reset (409). Returns (staff after, decisions).
 
@@ -258,7 +256,7 @@ def apply_resets(staff: DataFrame, resets: DataFrame, max_rounds: int = 50) -> t
     applied = acc.select("seq", F.lit(True).alias("ok")).checkpoint()
     originals = staff.select(F.col("id").alias("acct"), F.col("username").alias("name"),
                              F.lit(None).cast("struct<ts_ms:bigint,seq:bigint>").alias("pos"))
-    for _ in range(max_rounds):
+    while True:  # every round settles at least one more row in order
         names = (acc.join(applied.filter("ok"), "seq", "left_semi")
                  .select("acct", "name", "pos").unionByName(originals))
         w = Window.partitionBy("acct").orderBy(F.asc_nulls_first("pos"))
@@ -277,8 +275,6 @@ def apply_resets(staff: DataFrame, resets: DataFrame, max_rounds: int = 50) -> t
         applied = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError("staff renames did not settle")
     done = acc.join(applied, "seq")
     last = (done.filter("ok").groupBy("acct")
             .agg(F.max(F.struct("pos", "name", "password_hash", "ts")).alias("l")))

@@ -161,6 +161,13 @@ def check_domains(db: dict[str, DataFrame]) -> DataFrame:
     return _union(out)
 
 
+def _is_one_value(c: Column) -> Column:
+    """Nothing follows the first JSON value: wrapped in a list or an object, it is their only part."""
+    keys = F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1) & (
+        F.array_join(keys, ",") == "v")
+
+
 def is_json_object(c: Column) -> Column:
     """True when the text is exactly one JSON object (repeated keys allowed).
 
@@ -169,15 +176,16 @@ def is_json_object(c: Column) -> Column:
     refuses repeated keys, so those objects are let through by the key count.
     """
     keys = F.json_object_keys(c)
+    alone = _is_one_value(c)
     repeated = F.size(keys) != F.size(F.array_distinct(keys))
-    return F.coalesce(keys.isNotNull() & (F.try_parse_json(c).isNotNull() | repeated),
+    return F.coalesce(keys.isNotNull() & alone & (F.try_parse_json(c).isNotNull() | repeated),
                       F.lit(False))
 
 
 def is_strict_json_object(c: Column) -> Column:
     """Exactly one JSON object with no repeated key."""
     v = F.try_parse_json(c)
-    return F.coalesce(F.json_object_keys(c).isNotNull() & v.isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(c).isNotNull() & _is_one_value(c) & v.isNotNull(), F.lit(False))
 
 
 def check_command_bodies(commands: DataFrame) -> DataFrame:

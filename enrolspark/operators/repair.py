@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
-from ..session import ensure_checkpoint
+from .components import connected_components
 
 CHILD_TABLES = ("registrations", "consultations", "payments")
 
@@ -48,37 +48,23 @@ def email_key(email):
     return F.lower(T.trim_ws(email))
 
 
-def customer_duplicate_groups(customers: DataFrame, max_rounds: int = 200) -> DataFrame:
+def customer_duplicate_groups(customers: DataFrame) -> DataFrame:
     """Connected components of customers linked by equal phone or email keys.
 
-    Links are not expanded into pairs: each key is a hub that all its customers
-    attach to, and labels (the smallest id) propagate customer -> key ->
-    customer, with min aggregations that combine map-side, until no label
-    changes. Each round is checkpointed; rounds grow with the longest chain
-    of links, not with the data.
+    Links are not expanded into pairs: every customer is linked to the smallest id that holds
+    the same key. The rounds grow with the logarithm of the longest chain of links.
     """
-    ensure_checkpoint(customers.sparkSession)
     members = (customers.select("id", F.concat(F.lit("p:"), phone_key(F.col("phone"))).alias("key"))
                .unionByName(customers.filter(F.col("email").isNotNull()
                                              & (email_key(F.col("email")) != ""))
                             .select("id", F.concat(F.lit("e:"),
                                                    email_key(F.col("email"))).alias("key")))
                .filter(F.col("key").isNotNull()))
-    # Keys with a single member link nobody; drop them up front.
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    members = members.join(shared, "key", "left_semi").checkpoint()
-    labels = members.select("id").dropDuplicates().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = (members.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl")))
-        new = (members.join(key_min, "key").groupBy("id").agg(F.min("kl").alias("label"))
-               ).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("duplicate groups did not settle")
+    # Keys with a single member link nobody.
+    first = members.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    links = members.join(first.filter("least < most"), "key").select("id", "least")
+    labels = connected_components(customers.sparkSession, links).select(
+        F.col("node").alias("id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return (labels.join(sizes, "label").filter(F.col("group_size") >= 2)
             .select(F.col("id").alias("customer_id"), F.col("label").alias("group_id"),

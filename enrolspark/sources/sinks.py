@@ -13,11 +13,13 @@ def export_json(df: DataFrame, path: str) -> None:
     (df.write.mode("errorifexists")
      .option("ignoreNullFields", "false")
      .option("timestampFormat", ISO_UTC)
+     .option("timeZone", "UTC")
      .json(path))
 
 
 def read_json_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).option("timestampFormat", ISO_UTC).json(path)
+    return spark.read.schema(schema).option("timestampFormat", ISO_UTC).option(
+        "timeZone", "UTC").json(path)
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> str:
