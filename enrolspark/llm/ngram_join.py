@@ -42,7 +42,7 @@ def shingles(words: Words, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(words.first)
     h, size = words.hash, len(words.hash)
     code = np.zeros(size, np.uint64)
-    for k in range(n):
+    for k in range(min(n, size)):
         code[: size - k] = mix(code[: size - k] + h[k:] + _U(k + 1))
     keep = np.ones(size, bool)
     for k in range(1, n):  # a window must end within its own text
