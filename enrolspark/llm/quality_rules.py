@@ -12,16 +12,12 @@ from math import exp, lgamma, log, log1p
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .sampling import bounded_sample
-
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 #: Share of good documents that all rules together may reject, and the error of that promise.
 MAX_REJECTED, ERROR = 0.02, 0.05
-#: Good documents used for picking cutoffs.
-HOLDOUT = 40_000
 #: Rules and the share, in whole per cent, that each one looks at.
 RULES = {
     "symbols": "100 * n_symbols div greatest(word_chars, 1)",
@@ -102,16 +98,15 @@ def safe_cutoff(counts: dict[int, int], n: int, allowed: float, error: float) ->
 
 
 def learn_cutoffs(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", stratum: str = "lang",
-                  text_col: str = "text", max_rejected: float = MAX_REJECTED, error: float = ERROR,
-                  holdout: int = HOLDOUT) -> dict[str, dict[str, int]]:
-    """Cutoffs by stratum and rule, from documents whose ids are in ``good``.
+                  text_col: str = "text", max_rejected: float = MAX_REJECTED,
+                  error: float = ERROR) -> dict[str, dict[str, int]]:
+    """Cutoffs by stratum and rule, from all documents whose ids are in ``good``.
 
     ``max_rejected`` is shared out among the rules, and ``error`` among all rules and strata
     (Bonferroni). Strata with too few good documents for any promise get no cutoffs, and
     neither do documents without a stratum.
     """
-    ids = bounded_sample(good.select(F.col(id_col)).where(F.col(id_col).isNotNull()).distinct(), id_col, holdout)
-    rows = docs.select(id_col, stratum, text_col).join(F.broadcast(ids), id_col, "left_semi")
+    rows = docs.select(id_col, stratum, text_col).join(good.select(id_col), id_col, "left_semi")
     shares = measure(rows, text_col).select(
         F.col(stratum).cast("string").alias("stratum"),
         F.explode(F.map_from_arrays(F.array(*map(F.lit, RULES)),
