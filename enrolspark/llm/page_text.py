@@ -253,7 +253,7 @@ def fit_page_labeller(spark: SparkSession, pages: DataFrame, id_col: str = "page
                       html_col: str = "html") -> list[np.ndarray] | None:
     """Fit on a bounded sample of the pages."""
     usual = pages.select(id_col, html_col).where(F.length(html_col) <= LARGEST)
-    return fit([blocks(r[html_col]) for r in bounded_sample(usual, id_col, PAGES).collect()])
+    return fit([blocks(r[html_col]) for r in bounded_sample(usual, [id_col, html_col], PAGES).collect()])
 
 
 def extract_text(spark: SparkSession, pages: DataFrame, model: list[np.ndarray] | None,

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 _PARTS = 1 << 30
 
 
-def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, key: str | list[str], limit: int) -> DataFrame:
     """About ``limit`` rows at most, picked by the hash of ``key``: the same ones in every run.
 
-    All rows are returned if there are no more than ``limit``.
+    All rows are returned if there are no more than ``limit``. Rows with equal keys are picked
+    together. Where ids can be null or repeated, the key needs the text as well.
     """
     total = rows.count()
     if total <= limit:
         return rows
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(_PARTS)) < int(_PARTS * limit / total))
+    return rows.where(F.pmod(F.xxhash64(*([key] if isinstance(key, str) else key)), F.lit(_PARTS)) < int(_PARTS * limit / total))
 
 
 def keep_rows(rows: DataFrame, condition: Column) -> DataFrame:
