@@ -114,13 +114,21 @@ def blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
-def encode(page: list[Block]) -> np.ndarray:
-    """One row per block: hashed path, hashed words, length, links and place in the page."""
+def word_shares(text: str) -> np.ndarray:
+    """Share of the text's words in each hashed group."""
+    groups = [crc32(w.encode()) % WORDS for w in text.split()]
+    return np.bincount(groups, minlength=WORDS) / len(groups)
+
+
+def encode(page: list[Block], known: dict[str, np.ndarray] | None = None) -> np.ndarray:
+    """One row per block: hashed path, hashed words, length, links and place in the page.
+
+    ``known`` may hold the word shares of all texts, for pages that are encoded many times.
+    """
     x = np.zeros((len(page), SIZE), np.float32)
     for i, b in enumerate(page):
         x[i, [crc32(n.encode()) % PATH for n in b.path]] = 1
-        words = b.text[:400].split()
-        np.add.at(x[i], [PATH + crc32(w.encode()) % WORDS for w in words], 1 / len(words))
+        x[i, PATH: PATH + WORDS] = known[b.text] if known else word_shares(b.text)
         x[i, -4:] = np.log1p(len(b.text)) / 8, b.linked, b.text[-1] in ".!?\"'", i / len(page)
     return x
 
@@ -215,12 +223,13 @@ def fit(pages: list[list[Block]], seed: int = 0) -> list[np.ndarray] | None:
         return None
     rng = np.random.default_rng(seed)
     spare = [b for p in pages for b in p]
+    known = {b.text: word_shares(b.text) for b in spare}
     model = [rng.normal(0, 0.1, s).astype(np.float32) for s in
              [(SIZE + HIDDEN + 1, 4 * HIDDEN), (SIZE + HIDDEN + 1, 4 * HIDDEN), (2 * HIDDEN + 1,)]]
     m, v = [np.zeros_like(x) for x in model], [np.zeros_like(x) for x in model]
     for t in range(1, STEPS + 1):
         taught = [_teach(pages[i], rng, spare) for i in rng.integers(len(pages), size=BATCH)]
-        x, size = _pad([encode(p) for p, _ in taught])
+        x, size = _pad([encode(p, known) for p, _ in taught])
         y = np.zeros(x.shape[:2], np.float32)
         for i, (_, labels) in enumerate(taught):
             y[: len(labels), i] = labels
