@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .decontaminate import find_overlaps
+from .language_id import fit_languages, identify_languages
 from .language_model import score_texts
 from .line_dedup import line_groups
 from .ngram_join import ngram_join
 from .page_text import extract_text, fit_page_labeller
+from .periodic_runs import periodic_runs
 from .personal_data import KINDS, count_kind, find_personal_data, learn_labelers, span_text
 from .quality_model import fit_quality_model, score_quality
 from .quality_rules import apply_rules, learn_cutoffs
@@ -106,3 +108,27 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document under a model that learns from six sevenths of the ids."""
     docs = _read(spark, root, "documents").select("doc_id", "text")
     return score_texts(spark, docs, F.coalesce(_remainder(7) == 2, F.lit(False)))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a third of the ids is held out from learning."""
+    docs = _read(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    return identify_languages(spark, docs, fit_languages(spark, docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def run_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Per document: number of periodic runs, the longest one, and digests of all runs and of the
+    text without repeats."""
+    found = periodic_runs(spark, docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    found = found.withColumn("_best", best)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_best.start")).alias("start"),
+        F.col("_best.length").alias("length"), (-F.col("_best.period")).alias("period"),
+        F.expr("1000 * _best.length div -_best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
