@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_output_dir
 from ..sources.tables import table_path
 from .decontaminate import find_overlaps
 from .language_id import fit_languages, identify_languages
@@ -18,6 +21,7 @@ from .quality_model import fit_quality_model, score_quality
 from .quality_rules import apply_rules, learn_cutoffs
 from .shard_table import assign_shards
 from .source_mix import cyclic_weights, schedule
+from .token_alignment import align_tokens, weigh_links
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -132,3 +136,21 @@ def run_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.expr("1000 * _best.length div -_best.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: tokens of a byte-level and a piece vocabulary, groups of tokens that cover the
+    same bytes, and how usual its links are in all documents.
+
+    ``tokenizers`` is the folder of the two vocabulary files, ``TOKENIZER_DIR`` by default.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = align_tokens(spark, _read(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                         os.path.join(folder, "piece_bpe_32k.model"))
+    path = new_output_dir(spark, "token-groups")
+    found.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", F.size("links").cast("long").alias("n_groups"),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"), "links",
+    ).write.option("compression", "zstd").parquet(path)
+    return weigh_links(spark, spark.read.parquet(path)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
