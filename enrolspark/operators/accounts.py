@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..session import ensure_checkpoint
 from . import folds
+from .claims import resolve_claims
 from .traffic import OPEN_ADMIN_ROUTES, base_path
 from .validation import account_event_rules, first_failure, login_rules
 
@@ -241,41 +242,14 @@ def reset_outcomes(events: DataFrame) -> DataFrame:
 def apply_resets(staff: DataFrame, resets: DataFrame) -> tuple:
     """Apply accepted resets in (ts, seq) order; a name held by another account
     at that moment refuses the reset (409). Returns (staff after, decisions).
-
-    Solved as a fixpoint over the set of applied resets: given a guess, each
-    account's name history is known, and a reset conflicts when another
-    account's name interval covers its position with an equal key. Rounds
-    repeat until the applied set is stable (see the module note).
     """
-    spark = staff.sparkSession
-    ensure_checkpoint(spark)
     acc = (resets.filter(F.col("outcome") == "accepted")
-           .select("seq", "ts", "ts_ms", F.col("admin_id").alias("acct"),
-                   T.trim_ws(F.col("new_username")).alias("name"), "password_hash")
-           .withColumn("pos", F.struct("ts_ms", "seq"))).checkpoint()
-    applied = acc.select("seq", F.lit(True).alias("ok")).checkpoint()
-    originals = staff.select(F.col("id").alias("acct"), F.col("username").alias("name"),
-                             F.lit(None).cast("struct<ts_ms:bigint,seq:bigint>").alias("pos"))
-    while True:  # every round settles at least one more row in order
-        names = (acc.join(applied.filter("ok"), "seq", "left_semi")
-                 .select("acct", "name", "pos").unionByName(originals))
-        w = Window.partitionBy("acct").orderBy(F.asc_nulls_first("pos"))
-        names = names.withColumn("until", F.lead("pos").over(w))
-        held = names.select(F.col("acct").alias("holder"), T.ci_key(F.col("name")).alias("k"),
-                            F.col("pos").alias("from_pos"), "until")
-        probe = acc.select("seq", "acct", T.ci_key(F.col("name")).alias("k"), "pos")
-        cond = ((probe.k == held.k) & (probe.acct != held.holder)
-                & (held.from_pos.isNull() | (held.from_pos < probe.pos))
-                & (held.until.isNull() | (probe.pos < held.until)))
-        clash = probe.join(held, cond, "left_semi").select("seq")
-        new = (acc.select("seq").join(clash.withColumn("c", F.lit(True)), "seq", "left")
-               .select("seq", F.col("c").isNull().alias("ok"))).checkpoint()
-        changed = (new.join(applied.withColumnRenamed("ok", "old"), "seq")
-                   .filter(F.col("ok") != F.col("old")).limit(1).count())
-        applied = new
-        if changed == 0:
-            break
-    done = acc.join(applied, "seq")
+           .select("seq", "ts", "ts_ms", F.col("admin_id").alias("row"),
+                   T.trim_ws(F.col("new_username")).alias("value"), "password_hash",
+                   F.lit(True).alias("eligible")))
+    holders = staff.select(F.col("id").alias("row"), F.col("username").alias("value"))
+    done = (resolve_claims(holders, acc, T.ci_key)
+            .withColumnsRenamed({"row": "acct", "value": "name"}).withColumn("pos", F.struct("ts_ms", "seq")))
     last = (done.filter("ok").groupBy("acct")
             .agg(F.max(F.struct("pos", "name", "password_hash", "ts")).alias("l")))
     s = staff.join(last, staff.id == last.acct, "left")

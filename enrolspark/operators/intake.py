@@ -21,7 +21,8 @@ from ..sources.forms import CONSULT_ROUTE, REGISTER_ROUTE, parse_forms
 from .validation import validate_forms
 
 
-def _max_id(df: DataFrame) -> int:
+def max_id(df: DataFrame) -> int:
+    """The largest id of a table, 0 if it is empty."""
     v = df.agg(F.max("id")).first()[0]
     return int(v or 0)
 
@@ -43,7 +44,8 @@ def evaluate_posts(posts: DataFrame, quota: DataFrame) -> DataFrame:
             .withColumn("reason", reason).withColumn("merge", merged_ok))
 
 
-def merge_customers(customers: DataFrame, forms: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_customers(customers: DataFrame, forms: DataFrame,
+                    base: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Upsert customers from accepted forms; returns (customers after, phone ids).
 
     ``forms``: accepted forms with seq, ts, c_phone, c_full_name, c_email,
@@ -55,7 +57,7 @@ def merge_customers(customers: DataFrame, forms: DataFrame) -> tuple[DataFrame,
     snap = (customers.select(F.col("phone").alias("c_phone"), "id")
             .join(g.select("c_phone"), "c_phone", "left_semi")
             .groupBy("c_phone").agg(F.min("id").alias("match_id")))
-    base = _max_id(customers)
+    base = max_id(customers) if base is None else base
     g = g.join(snap, "c_phone", "left").withColumn(
         "customer_id", F.coalesce(F.col("match_id"), F.lit(base) + F.col("first.seq")))
     upd = g.filter(F.col("match_id").isNotNull())
@@ -82,17 +84,19 @@ def _ref_id(raw):
     return F.when(absent, F.lit(None).cast("long")).when(n.isNull(), F.lit(-1)).otherwise(n)
 
 
-def ingest(db: dict[str, DataFrame], posts: DataFrame, quota: DataFrame,
-           resolve_courses) -> dict[str, DataFrame]:
+def ingest(db: dict[str, DataFrame], posts: DataFrame, quota: DataFrame, resolve_courses,
+           bases: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """Run the intake of both routes over ``posts`` (each seq once).
 
     ``resolve_courses(parsed_consult_forms, courses)`` adds ``resolved_course_id``.
-    Returns customers, registrations and consultations after the intake and the
-    receipts (seq, route, status, field, reason, customer_id, record_id).
+    New ids count from ``bases``, by default the largest id of each table. Returns
+    customers, registrations and consultations after the intake and the receipts
+    (seq, route, status, field, reason, customer_id, record_id).
     """
+    bases = bases or {n: max_id(db[n]) for n in ("customers", "registrations", "consultations")}
     ev = evaluate_posts(posts, quota).checkpoint()
     accepted = ev.filter("merge")
-    customers, phone_ids = merge_customers(db["customers"], accepted)
+    customers, phone_ids = merge_customers(db["customers"], accepted, bases["customers"])
     phone_ids = phone_ids.checkpoint()
     ev = ev.join(phone_ids, "c_phone", "left").withColumn(
         "customer_id", F.when(F.col("merge"), F.col("customer_id")))
@@ -107,7 +111,7 @@ def ingest(db: dict[str, DataFrame], posts: DataFrame, quota: DataFrame,
     reg = reg.join(F.broadcast(course_ids), "r_course", "left").join(class_ids, "r_class", "left")
     bad_ref = ((F.col("r_course").isNotNull() & F.col("course_ok").isNull())
                | (F.col("r_class").isNotNull() & F.col("class_ok").isNull()))
-    reg_base = _max_id(db["registrations"])
+    reg_base = bases["registrations"]
     reg = reg.withColumn("ref_bad", F.col("merge") & bad_ref).withColumn(
         "ref_field", F.when(F.col("r_course").isNotNull() & F.col("course_ok").isNull(),
                             F.lit("course_id")).otherwise(F.lit("course_class_id")))
@@ -127,7 +131,7 @@ def ingest(db: dict[str, DataFrame], posts: DataFrame, quota: DataFrame,
                    "resolved_course_id", "left")
     con = con.withColumn("ref_bad", F.col("merge") & F.col("resolved_course_id").isNotNull()
                          & F.col("course_ok").isNull()).withColumn("ref_field", F.lit("course_id"))
-    con_base = _max_id(db["consultations"])
+    con_base = bases["consultations"]
     con_new = con.filter(F.col("merge") & ~F.col("ref_bad")).select(
         (F.lit(con_base) + F.col("seq")).alias("id"), "customer_id",
         F.col("resolved_course_id").alias("course_id"), F.col("c_topic").alias("topic"),
