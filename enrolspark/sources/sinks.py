@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
@@ -25,8 +26,8 @@ def read_json_export(spark: SparkSession, path: str, schema) -> DataFrame:
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> str:
     """Write every table of one snapshot under ``path``, then a completion marker.
 
-    Readers take a snapshot only when the marker exists, so a job that fails
-    midway publishes nothing: all tables become visible together or none.
+    ``read_published`` takes a snapshot only when the marker exists, so a job that
+    fails midway publishes nothing: all tables become visible together or none.
     """
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}.parquet")
@@ -35,9 +36,15 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], path: str)
     return path
 
 
-def is_published(spark: SparkSession, path: str) -> bool:
+def read_published(spark: SparkSession, path: str, names) -> dict[str, DataFrame]:
+    """Tables of a published snapshot; an error if it is not complete."""
     try:
-        spark.read.json(f"{path}/{DONE_MARKER}").limit(1).collect()
-        return True
-    except Exception:
-        return False
+        marker = spark.read.schema("tables array<string>").json(f"{path}/{DONE_MARKER}").first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        marker = None
+    missing = set(names) - set(marker.tables if marker else [])
+    if missing:
+        raise ValueError(f"{path} has no complete snapshot of {', '.join(sorted(missing))}")
+    return {n: spark.read.parquet(f"{path}/{n}.parquet") for n in names}
