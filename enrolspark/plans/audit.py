@@ -11,14 +11,13 @@ from .. import schema as S
 from ..operators import accounts as A
 from ..operators import mutations as M
 from ..operators import repair as RP
+from ..operators.events import EVENT_KEY, erasure_events, event_rows, reset_events
 from ..operators.traffic import origin_refused
 from ..session import new_output_dir
 from ..sources import sinks
 from ..sources.tables import distinct_seq, load_db, read_table
 from .security import form_quota, global_quota
 
-EVENT_COLUMNS = ["source_table", "seq", "event", "ts", "ip", "subject", "detail"]
-
 # Reference SQL over the same tables, as plain views, for checking the jobs.
 REMAP_DUPLICATE_CUSTOMERS_SQL = """
 WITH g AS (SELECT phone, min(id) AS new_id FROM customers GROUP BY phone HAVING count(*) > 1),
@@ -36,15 +35,6 @@ def _log(spark, root, name):
     return distinct_seq(read_table(spark, root, name))
 
 
-def _events(df: DataFrame, source: str, event, subject, detail=None, ip="ip") -> DataFrame:
-    return df.select(F.lit(source).alias("source_table"), "seq",
-                     (event if not isinstance(event, str) else F.lit(event)).alias("event"),
-                     "ts", (F.col(ip) if ip else F.lit(None).cast("string")).alias("ip"),
-                     subject.cast("string").alias("subject"),
-                     (detail if detail is not None else F.lit(None)).cast("string")
-                     .alias("detail"))
-
-
 def security_event_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every security event derived from the logs and staff commands."""
     requests = _log(spark, root, "request_log")
@@ -52,38 +42,35 @@ def security_event_rows(spark: SparkSession, root: str) -> DataFrame:
     staff = read_table(spark, root, "staff_accounts")
     parts = []
     refused = requests.filter(origin_refused(F.col("origin")))
-    parts.append(_events(refused, "request_log", "CORS_BLOCKED", F.col("origin")))
+    parts.append(event_rows(refused, "request_log", "CORS_BLOCKED", F.col("origin")))
     logins = A.login_outcomes(_log(spark, root, "login_attempts"), staff)
     ev = (F.when(F.col("outcome") == "locked", F.lit("LOGIN_LOCKED"))
           .when(F.col("outcome").isin("not_found", "inactive", "wrong_pw"), F.lit("LOGIN_FAIL"))
           .when(F.col("outcome") == "success", F.lit("LOGIN_SUCCESS")))
     lg = logins.filter(ev.isNotNull())
-    parts.append(_events(lg, "login_attempts", ev, F.col("username"),
+    parts.append(event_rows(lg, "login_attempts", ev, F.col("username"),
                          F.when(F.col("outcome") != "success", F.col("outcome"))))
-    parts.append(_events(logins.filter("lock_started"), "login_attempts", "ACCOUNT_LOCKED",
+    parts.append(event_rows(logins.filter("lock_started"), "login_attempts", "ACCOUNT_LOCKED",
                          F.col("username")))
     logouts = events.filter(F.col("kind") == "logout").select("seq", "ts", "ip", "token_id")
     judged = A.judge_tokens(logouts, events).filter(F.col("verdict") == "accepted")
-    parts.append(_events(judged, "account_events", "LOGOUT", F.col("token_id")))
+    parts.append(event_rows(judged, "account_events", "LOGOUT", F.col("token_id")))
     codes = A.code_decisions(events, staff).filter(F.col("outcome") == "verified")
-    parts.append(_events(codes, "account_events", "OTP_VERIFIED", F.col("email_key")))
+    parts.append(event_rows(codes, "account_events", "OTP_VERIFIED", F.col("email_key")))
     resets = A.reset_outcomes(events)
     _, decided = A.apply_resets(staff, resets)
-    applied = (decided.filter(F.col("status") == 200).join(resets.select("seq", "ip"), "seq"))
-    parts.append(_events(applied, "account_events", "PASSWORD_RESET", F.col("name")))
+    parts.append(reset_events(decided, resets))
     db = load_db(spark, root, S.SNAPSHOT_TABLES)
     cmds = _log(spark, root, "admin_commands")
     _, receipts = M.erase_customers(db, cmds, events)
-    erased = receipts.filter(F.col("status") == 200).join(cmds.select("seq", "ts"), "seq")
-    parts.append(_events(erased, "admin_commands", "DELETE_CUSTOMER", F.col("target"), ip=None))
+    parts.append(erasure_events(receipts))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def security_events(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Append the audit trail to an event table and return what was appended."""
+    """Append events that the event table lacks; returns the whole trail of these logs."""
     rows = security_event_rows(spark, root).checkpoint()
-    path = out_dir or new_output_dir(spark, "security-events")
-    rows.write.mode("append").parquet(path)
+    sinks.append_new(spark, rows, out_dir or new_output_dir(spark, "security-events"), EVENT_KEY)
     return rows
 
 

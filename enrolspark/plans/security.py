@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ..operators import accounts as A
 from ..operators import folds
+from ..operators.events import reset_events
 from ..operators.traffic import base_path, origin_refused
+from ..session import new_output_dir
+from ..sources import sinks
 from ..sources.tables import distinct_seq, read_table
 
 FORM_WINDOW_MS = 60 * folds.MINUTE_MS
@@ -103,7 +106,10 @@ def audit_resets(spark: SparkSession, root: str) -> DataFrame:
         "seq", "token_id", "outcome", "status", "admin_id")
 
 
-def update_staff_accounts(spark: SparkSession, root: str) -> DataFrame:
+def update_staff_accounts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Staff accounts after all password resets; publishes them with an event for each reset."""
     resets = A.reset_outcomes(_log(spark, root, "account_events"))
-    after, _ = A.apply_resets(read_table(spark, root, "staff_accounts"), resets)
+    after, decided = A.apply_resets(read_table(spark, root, "staff_accounts"), resets)
+    sinks.publish_tables(spark, {"staff_accounts": after, "security_events": reset_events(decided, resets)},
+                         out_dir or new_output_dir(spark, "staff-accounts"))
     return after

@@ -36,6 +36,16 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], path: str)
     return path
 
 
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append the rows whose key the table does not hold yet, so that a repeated run adds none."""
+    try:
+        rows = rows.join(spark.read.parquet(path).select(*key), key, "left_anti")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows.write.mode("append").parquet(path)
+
+
 def read_published(spark: SparkSession, path: str, names) -> dict[str, DataFrame]:
     """Tables of a published snapshot; an error if it is not complete."""
     try:

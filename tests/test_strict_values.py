@@ -55,8 +55,11 @@ def test_whole_numbers(spark):
 
 
 def test_json_numbers_get_their_shortest_text(spark):
-    body = '{"full_name":"7.0","phone":1e2,"note":7.0,"course_id":12,"email":1.5}'  # made up
-    post = [(1, dt.datetime(2024, 3, 1), "ip", "/api/customers/register", "application/json", body)]
-    r = parse_json_forms(spark.createDataFrame(
-        post, "seq long, ts timestamp, ip string, route string, content_type string, body string")).first()
-    assert (r.full_name, r.phone, r.note, r.course_id, r.email) == ("7.0", "100", "7", "12", "1.5")
+    want = {"1e2": "100", "7.0": "7", "12": "12", "1.5": "1.5", "1e-7": "1e-7", "1.25e-9": "1.25e-9", "1e20": "100000000000000000000",
+            "1.5e21": "1.5e+21", "0.000001": "0.000001", "0.1": "0.1", "-2.50": "-2.5", "123456789.125": "123456789.125",
+            '"7.0"': "7.0", "0.0": "0", "null": None, "true": "true"}
+    posts = [(i, dt.datetime(2024, 3, 1), "ip", "/api/customers/register", "application/json", f'{{"note":{x}}}')
+             for i, x in enumerate(want)]  # made up
+    got = parse_json_forms(spark.createDataFrame(
+        posts, "seq long, ts timestamp, ip string, route string, content_type string, body string")).collect()
+    assert {x: r.note for x, r in zip(want, sorted(got, key=lambda r: r.seq))} == want
