@@ -100,14 +100,24 @@ def safe_cutoff(counts: dict[int, int], n: int, allowed: float, error: float) ->
 def learn_cutoffs(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", stratum: str = "lang",
                   text_col: str = "text", max_rejected: float = MAX_REJECTED,
                   error: float = ERROR) -> dict[str, dict[str, int]]:
+    """``cutoffs_from_counts`` for documents that are not measured yet."""
+    rows = docs.select(id_col, stratum, text_col).join(good.select(id_col), id_col, "left_semi")
+    return _cutoffs(measure(rows, text_col), stratum, max_rejected, error)
+
+
+def cutoffs_from_counts(measured: DataFrame, good: DataFrame, id_col: str = "doc_id", stratum: str = "lang",
+                        max_rejected: float = MAX_REJECTED, error: float = ERROR) -> dict[str, dict[str, int]]:
     """Cutoffs by stratum and rule, from all documents whose ids are in ``good``.
 
-    ``max_rejected`` is shared out among the rules, and ``error`` among all rules and strata
-    (Bonferroni). Strata with too few good documents for any promise get no cutoffs, and
-    neither do documents without a stratum.
+    ``measured`` has the counts of ``measure``. ``max_rejected`` is shared out among the rules, and
+    ``error`` among all rules and strata (Bonferroni). Strata with too few good documents for any
+    promise get no cutoffs, and neither do documents without a stratum.
     """
-    rows = docs.select(id_col, stratum, text_col).join(good.select(id_col), id_col, "left_semi")
-    shares = measure(rows, text_col).select(
+    return _cutoffs(measured.join(good.select(id_col), id_col, "left_semi"), stratum, max_rejected, error)
+
+
+def _cutoffs(measured: DataFrame, stratum: str, max_rejected: float, error: float) -> dict[str, dict[str, int]]:
+    shares = measured.select(
         F.col(stratum).cast("string").alias("stratum"),
         F.explode(F.map_from_arrays(F.array(*map(F.lit, RULES)),
                                     F.array(*map(F.expr, RULES.values())))).alias("rule", "share"))
@@ -127,9 +137,8 @@ def learn_cutoffs(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", stra
             for s, rules in counts.items()}
 
 
-def apply_rules(docs: DataFrame, cutoffs: dict[str, dict[str, int]], stratum: str = "lang",
-                text_col: str = "text") -> DataFrame:
-    """Add the counts of ``measure``, ``base_failed`` and ``kept``.
+def judge(measured: DataFrame, cutoffs: dict[str, dict[str, int]], stratum: str = "lang") -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to documents with the counts of ``measure``.
 
     ``base_failed`` marks documents of under ten words, or with over 20% of words in repeated
     windows. Others are kept unless a share reaches the cutoff of its rule and stratum.
@@ -139,5 +148,10 @@ def apply_rules(docs: DataFrame, cutoffs: dict[str, dict[str, int]], stratum: st
         for rule, cut in sorted(rules.items()):
             rejected = rejected | (F.col(stratum).eqNullSafe(name) & (F.expr(RULES[rule]) >= cut))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return measure(docs, text_col).withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & ~rejected)
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~rejected)
+
+
+def apply_rules(docs: DataFrame, cutoffs: dict[str, dict[str, int]], stratum: str = "lang",
+                text_col: str = "text") -> DataFrame:
+    """``measure`` and ``judge`` in one go."""
+    return judge(measure(docs, text_col), cutoffs, stratum)

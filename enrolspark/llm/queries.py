@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_output_dir
+from ..session import ensure_checkpoint, new_output_dir
 from ..sources.tables import table_path
 from .decontaminate import find_overlaps
 from .language_id import fit_languages, identify_languages
@@ -18,7 +18,7 @@ from .page_text import extract_text, fit_page_labeller
 from .periodic_runs import periodic_runs
 from .personal_data import KINDS, count_kind, find_personal_data, learn_labelers, span_text
 from .quality_model import fit_quality_model, score_quality
-from .quality_rules import apply_rules, learn_cutoffs
+from .quality_rules import cutoffs_from_counts, judge, measure
 from .shard_table import assign_shards
 from .source_mix import cyclic_weights, schedule
 from .token_alignment import align_tokens, weigh_links
@@ -47,9 +47,12 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts of every document and whether the rules keep it."""
-    docs = _read(spark, root, "documents")
+    docs = _read(spark, root, "documents").select("doc_id", "lang", "text")
     good = _read(spark, root, "labels").where("quality = 1")
-    return apply_rules(docs.select("doc_id", "lang", "text"), learn_cutoffs(docs, good)).select(
+    ensure_checkpoint(spark)
+    # Texts are measured once; cutoffs and verdicts need the counts alone.
+    measured = measure(docs).drop("text").checkpoint()
+    return judge(measured, cutoffs_from_counts(measured, good)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept")
 
