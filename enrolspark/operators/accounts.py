@@ -64,9 +64,12 @@ def _prepared_attempts(attempts: DataFrame, staff: DataFrame) -> DataFrame:
                     F.col("acct.id").alias("admin_id"), result.alias("result"))
 
 
-def login_outcomes(attempts: DataFrame, staff: DataFrame) -> DataFrame:
+def login_outcomes(attempts: DataFrame, staff: DataFrame, ips: DataFrame | None = None,
+                   users: DataFrame | None = None) -> DataFrame:
     """Every attempt labelled as the login route answers it, with fold details.
 
+    ``ips`` and ``users`` carry on from earlier attempts (see ``quota_state`` and ``lock_state``).
+
     ``attempts`` holds each seq once. Columns: seq, ip, ts, username (trimmed),
     outcome, status, minutes_left, admin_id, window_start, count_after,
     blocked, reached_lock, locked, failures_after, lock_started.
@@ -77,9 +80,9 @@ def login_outcomes(attempts: DataFrame, staff: DataFrame) -> DataFrame:
     guess = a.select("seq", ((F.col("result") == "success") & F.col("valid")).alias("refund"))
     guess = guess.checkpoint()
     while True:  # every round settles at least one more row in order
-        q = folds.quota_fold(a.join(guess, "seq"), "ip", LOGIN_WINDOW_MS, LOGIN_LIMIT, "refund")
+        q = folds.quota_fold(a.join(guess, "seq"), "ip", LOGIN_WINDOW_MS, LOGIN_LIMIT, "refund", ips)
         reach = a.join(q.select("seq", "blocked"), "seq").filter(~F.col("blocked") & F.col("valid"))
-        lk = folds.lock_fold(reach)
+        lk = folds.lock_fold(reach, users)
         out = (a.join(q, "seq").join(lk, "seq", "left")
                .withColumn("outcome",
                            F.when(F.col("blocked"), F.lit("throttled"))
@@ -103,11 +106,37 @@ def login_outcomes(attempts: DataFrame, staff: DataFrame) -> DataFrame:
         F.coalesce(F.col("lock_started"), F.lit(False)).alias("lock_started"))
 
 
-def code_quota(events: DataFrame) -> DataFrame:
+def quota_state(judged: DataFrame, window_ms: int, mark: int, before: DataFrame) -> DataFrame:
+    """Open quota windows per address (``ip``, ``start``, ``count``) after ``judged``, which has
+    ``ip``, ``ts``, ``seq``, ``window_start`` and ``count_after``."""
+    rows = judged.select("ip", F.struct("ts", "seq", F.unix_millis("window_start").alias("start"),
+                                        F.col("count_after").cast("long").alias("count")).alias("s"))
+    old = before.select("ip", F.struct(F.timestamp_millis(F.lit(0)).alias("ts"), F.lit(-1).cast("long").alias("seq"),
+                                       "start", "count").alias("s"))
+    last = rows.unionByName(old).groupBy("ip").agg(F.max("s").alias("s")).select("ip", "s.start", "s.count")
+    return last.filter(F.col("start") > mark - window_ms)
+
+
+def lock_state(judged: DataFrame, mark: int, before: DataFrame) -> DataFrame:
+    """Failures and locks per username (``user``, ``failures``, ``locked_until``) after ``judged``.
+
+    Failures never time out; only a finished lock without any is forgotten.
+    """
+    until = F.when(F.col("lock_started"), F.unix_millis("ts") + folds.LOCK_MS)
+    rows = judged.filter("reached_lock").select(
+        F.col("username").alias("user"), F.struct("ts", "seq", F.col("failures_after").cast("long").alias("n")).alias("s"), until.alias("until"))
+    old = before.select("user", F.struct(F.timestamp_millis(F.lit(0)).alias("ts"), F.lit(-1).cast("long").alias("seq"),
+                                         F.col("failures").alias("n")).alias("s"), F.col("locked_until").alias("until"))
+    last = rows.unionByName(old).groupBy("user").agg(F.max("s").alias("s"), F.max("until").alias("locked_until"))
+    return last.select("user", F.col("s.n").alias("failures"), "locked_until").filter(
+        (F.col("failures") > 0) | (F.col("locked_until") > mark))
+
+
+def code_quota(events: DataFrame, ips: DataFrame | None = None) -> DataFrame:
     """Per-address quota shared by code requests and checks (5 per 10 minutes)."""
     e = (events.filter(F.col("kind").isin("code_request", "code_verify"))
          .select("seq", "ip", "kind", "ts", F.unix_millis("ts").alias("ts_ms")))
-    q = folds.quota_fold(e, "ip", CODE_WINDOW_MS, CODE_LIMIT)
+    q = folds.quota_fold(e, "ip", CODE_WINDOW_MS, CODE_LIMIT, start=ips)
     return e.join(q, "seq").select("seq", "ip", "kind", "ts",
                                    F.timestamp_millis("window_start_ms").alias("window_start"),
                                    "hit", "blocked")
@@ -118,13 +147,26 @@ def email_key(email: Column) -> Column:
     return F.lower(T.trim_ws(T.normalize_email(T.trim_ws(email))))
 
 
-def code_decisions(events: DataFrame, staff: DataFrame) -> DataFrame:
+def live_codes(events: DataFrame, decided: DataFrame, mark: int, before: DataFrame) -> DataFrame:
+    """Codes that can still be used (``email_key``, ``code``, ``issued``) after ``decided``."""
+    rows = decided.filter(F.col("outcome").isin("issued", "verified", "expired", "send_failed")).join(
+        events.select("seq", "code"), "seq").select("email_key", F.struct(
+            F.unix_millis("ts").alias("issued"), "seq", F.when(F.col("outcome") == "issued", F.col("code")).alias("code")).alias("s"))
+    old = before.select("email_key", F.struct("issued", F.lit(-1).cast("long").alias("seq"), "code").alias("s"))
+    last = rows.unionByName(old).groupBy("email_key").agg(F.max("s").alias("s")).select("email_key", "s.code", "s.issued")
+    return last.filter(F.col("code").isNotNull() & (F.col("issued") > mark - folds.CODE_EVICT_MS))
+
+
+def code_decisions(events: DataFrame, staff: DataFrame, ips: DataFrame | None = None,
+                   codes: DataFrame | None = None) -> DataFrame:
     """Outcome of every code request and check (one fold sees both kinds).
 
+    ``ips`` and ``codes`` carry on from earlier events (see ``quota_state`` and ``live_codes``).
+
     ``events`` holds each seq once. Columns: seq, kind, ts, ip, email_key,
     outcome, status, seconds_left.
     """
-    quota = code_quota(events).select("seq", "blocked")
+    quota = code_quota(events, ips).select("seq", "blocked")
     e = (events.filter(F.col("kind").isin("code_request", "code_verify"))
          .join(quota, "seq")
          .select("seq", "kind", "ts", "ip", F.unix_millis("ts").alias("ts_ms"), "email",
@@ -140,7 +182,7 @@ def code_decisions(events: DataFrame, staff: DataFrame) -> DataFrame:
             .withColumn("code", F.when(F.col("kind") == "code_verify", T.trim_ws(F.col("code")))
                         .otherwise(F.col("code")))
             .withColumn("has_account", F.coalesce(F.col("has_account"), F.lit(False))))
-    decided = folds.code_fold(live)
+    decided = folds.code_fold(live, codes)
     out = e.join(decided.withColumnRenamed("status", "f_status"), "seq", "left")
     outcome = (F.when(F.col("blocked"), F.lit("throttled"))
                .when(F.col("f").isNotNull(), F.lit("invalid")).otherwise(F.col("outcome")))

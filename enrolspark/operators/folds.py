@@ -13,8 +13,8 @@ it is a fold, not a window aggregate. The fold runs distributed:
    whole into memory, on an executor or on the driver.
 
 The step functions are plain Python over one row and are shared by the batch
-jobs and by the streaming jobs (``applyInPandasWithState``), so both give the
-same answers.
+jobs and by the streaming jobs, which carry the state of each key from batch to
+batch, so both give the same answers.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..session import ship_package
@@ -38,8 +39,15 @@ def _true(v) -> bool:
 
 def keyed_fold(df: DataFrame, key: str, make_state: Callable[[], object],
                step: Callable[[object, dict], dict], out_schema: StructType | str,
-               order: tuple[str, ...] = ("ts_ms", "seq")) -> DataFrame:
-    """Apply ``step(state, row) -> output dict`` to every row, per key, in order."""
+               order: tuple[str, ...] = ("ts_ms", "seq"), start: DataFrame | None = None) -> DataFrame:
+    """Apply ``step(state, row) -> output dict`` to every row, per key, in order.
+
+    ``start`` has the state of keys that have one already: the key and the state's attributes.
+    """
+    carried = list(start.columns[1:]) if start is not None else []
+    if start is not None:
+        first = start.toDF(key, *(f"_{c}" for c in carried)).withColumns({c: F.lit(-1).cast("long") for c in order})
+        df = df.unionByName(first.withColumn("_start", F.lit(True)), allowMissingColumns=True)
     cols = [c for c in df.columns]
     out_fields = (out_schema.fieldNames() if isinstance(out_schema, StructType)
                   else [f.strip().split(" ")[0] for f in out_schema.split(",")])
@@ -53,6 +61,11 @@ def keyed_fold(df: DataFrame, key: str, make_state: Callable[[], object],
                 k = r[key]
                 if k != cur:
                     cur, state = k, make_state()
+                if carried and _true(r["_start"]):
+                    for c in carried:
+                        v = r[f"_{c}"]
+                        setattr(state, c, None if v is None or v != v else v if isinstance(v, str) else int(v))
+                    continue
                 out.append(step(state, r))
             yield pd.DataFrame(out, columns=out_fields)
 
@@ -94,11 +107,11 @@ QUOTA_SCHEMA = "seq long, window_start_ms long, hit int, count_after int, blocke
 
 
 def quota_fold(df: DataFrame, key: str, window_ms: int, limit: int,
-               refund_col: str | None = None) -> DataFrame:
+               refund_col: str | None = None, start: DataFrame | None = None) -> DataFrame:
     """Per-key fixed-window quota over rows with ``key``, ``ts_ms``, ``seq``."""
     cols = [key, "ts_ms", "seq"] + ([refund_col] if refund_col else [])
     return keyed_fold(df.select(*cols), key, QuotaState, quota_step(window_ms, limit, refund_col),
-                      QUOTA_SCHEMA)
+                      QUOTA_SCHEMA, start=start)
 
 
 class LockState:
@@ -137,10 +150,10 @@ def lock_step(s: LockState, r: dict) -> dict:
 LOCK_SCHEMA = "seq long, locked boolean, minutes_left int, failures_after int, lock_started boolean"
 
 
-def lock_fold(df: DataFrame) -> DataFrame:
+def lock_fold(df: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """Lockouts over attempts with ``user``, ``ts_ms``, ``seq`` and ``result``."""
     return keyed_fold(df.select("user", "ts_ms", "seq", "result"), "user", LockState, lock_step,
-                      LOCK_SCHEMA)
+                      LOCK_SCHEMA, start=start)
 
 
 class CodeState:
@@ -193,8 +206,8 @@ def code_step(s: CodeState, r: dict) -> dict:
 CODE_SCHEMA = "seq long, outcome string, status int, seconds_left int"
 
 
-def code_fold(df: DataFrame) -> DataFrame:
+def code_fold(df: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """One-time codes over rows with ``email_key``, ``ts_ms``, ``seq``, ``kind``,
     ``code``, ``send_ok`` and ``has_account``."""
     cols = ["email_key", "ts_ms", "seq", "kind", "code", "send_ok", "has_account"]
-    return keyed_fold(df.select(*cols), "email_key", CodeState, code_step, CODE_SCHEMA)
+    return keyed_fold(df.select(*cols), "email_key", CodeState, code_step, CODE_SCHEMA, start=start)

@@ -81,18 +81,19 @@ def account_lockouts(spark: SparkSession, root: str) -> DataFrame:
                      "failures_after", "lock_started")
 
 
-def _codes(spark, root):
+def code_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every code request and check."""
     return A.code_decisions(_log(spark, root, "account_events"),
                             read_table(spark, root, "staff_accounts"))
 
 
 def code_issuance(spark: SparkSession, root: str) -> DataFrame:
-    return (_codes(spark, root).filter(F.col("kind") == "code_request")
+    return (code_decisions(spark, root).filter(F.col("kind") == "code_request")
             .select("seq", "email_key", "outcome", "status", "seconds_left"))
 
 
 def code_verification(spark: SparkSession, root: str) -> DataFrame:
-    return (_codes(spark, root).filter(F.col("kind") == "code_verify")
+    return (code_decisions(spark, root).filter(F.col("kind") == "code_verify")
             .select("seq", "email_key", "outcome", "status"))
 
 
