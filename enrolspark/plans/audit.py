@@ -7,11 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import schema as S
 from ..operators import accounts as A
+from ..operators import events as E
 from ..operators import mutations as M
 from ..operators import repair as RP
-from ..operators.events import EVENT_KEY, erasure_events, event_rows, reset_events
 from ..operators.traffic import origin_refused
 from ..session import new_output_dir
 from ..sources import sinks
@@ -40,37 +39,21 @@ def security_event_rows(spark: SparkSession, root: str) -> DataFrame:
     requests = _log(spark, root, "request_log")
     events = _log(spark, root, "account_events")
     staff = read_table(spark, root, "staff_accounts")
-    parts = []
-    refused = requests.filter(origin_refused(F.col("origin")))
-    parts.append(event_rows(refused, "request_log", "CORS_BLOCKED", F.col("origin")))
-    logins = A.login_outcomes(_log(spark, root, "login_attempts"), staff)
-    ev = (F.when(F.col("outcome") == "locked", F.lit("LOGIN_LOCKED"))
-          .when(F.col("outcome").isin("not_found", "inactive", "wrong_pw"), F.lit("LOGIN_FAIL"))
-          .when(F.col("outcome") == "success", F.lit("LOGIN_SUCCESS")))
-    lg = logins.filter(ev.isNotNull())
-    parts.append(event_rows(lg, "login_attempts", ev, F.col("username"),
-                         F.when(F.col("outcome") != "success", F.col("outcome"))))
-    parts.append(event_rows(logins.filter("lock_started"), "login_attempts", "ACCOUNT_LOCKED",
-                         F.col("username")))
-    logouts = events.filter(F.col("kind") == "logout").select("seq", "ts", "ip", "token_id")
-    judged = A.judge_tokens(logouts, events).filter(F.col("verdict") == "accepted")
-    parts.append(event_rows(judged, "account_events", "LOGOUT", F.col("token_id")))
-    codes = A.code_decisions(events, staff).filter(F.col("outcome") == "verified")
-    parts.append(event_rows(codes, "account_events", "OTP_VERIFIED", F.col("email_key")))
+    parts = [E.refused_events(requests),
+             E.login_events(A.login_outcomes(_log(spark, root, "login_attempts"), staff)),
+             E.logout_events(events, events), E.code_events(A.code_decisions(events, staff))]
     resets = A.reset_outcomes(events)
     _, decided = A.apply_resets(staff, resets)
-    parts.append(reset_events(decided, resets))
-    db = load_db(spark, root, S.SNAPSHOT_TABLES)
-    cmds = _log(spark, root, "admin_commands")
-    _, receipts = M.erase_customers(db, cmds, events)
-    parts.append(erasure_events(receipts))
+    parts.append(E.reset_events(decided, resets))
+    erased = M.judge_erasures(read_table(spark, root, "customers"), _log(spark, root, "admin_commands"), events)
+    parts.append(E.erasure_events(erased))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def security_events(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Append events that the event table lacks; returns the whole trail of these logs."""
     rows = security_event_rows(spark, root).checkpoint()
-    sinks.append_new(spark, rows, out_dir or new_output_dir(spark, "security-events"), EVENT_KEY)
+    sinks.append_new(spark, rows, out_dir or new_output_dir(spark, "security-events"), E.EVENT_KEY)
     return rows
 
 
