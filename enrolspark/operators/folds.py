@@ -28,8 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..session import ship_package
+from .windows import window_starts
 
 MINUTE_MS = 60_000
+#: A key with more rows than this is split over several tasks where its rule allows it.
+HOT_ROWS = 5_000_000
 
 
 def _true(v) -> bool:
@@ -107,11 +110,21 @@ QUOTA_SCHEMA = "seq long, window_start_ms long, hit int, count_after int, blocke
 
 
 def quota_fold(df: DataFrame, key: str, window_ms: int, limit: int,
-               refund_col: str | None = None, start: DataFrame | None = None) -> DataFrame:
-    """Per-key fixed-window quota over rows with ``key``, ``ts_ms``, ``seq``."""
+               refund_col: str | None = None, start: DataFrame | None = None,
+               hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Per-key fixed-window quota over rows with ``key``, ``ts_ms``, ``seq``.
+
+    Keys with more than ``hot_rows`` rows are cut into their windows, which different tasks count.
+    """
     cols = [key, "ts_ms", "seq"] + ([refund_col] if refund_col else [])
-    return keyed_fold(df.select(*cols), key, QuotaState, quota_step(window_ms, limit, refund_col),
-                      QUOTA_SCHEMA, start=start)
+    df, step = df.select(*cols), quota_step(window_ms, limit, refund_col)
+    hot = df.filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") > hot_rows).select(key)
+    if start is not None or hot.isEmpty():
+        return keyed_fold(df, key, QuotaState, step, QUOTA_SCHEMA, start=start)
+    calm = keyed_fold(df.join(hot, key, "left_anti"), key, QuotaState, step, QUOTA_SCHEMA)
+    busy = window_starts(df.join(hot, key, "left_semi"), key, window_ms)
+    busy = busy.withColumn(key, F.concat_ws(" ", "window_start_ms", F.col(key).cast("string"))).drop("window_start_ms")
+    return calm.unionByName(keyed_fold(busy, key, QuotaState, step, QUOTA_SCHEMA))
 
 
 class LockState:
