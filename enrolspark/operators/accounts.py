@@ -213,7 +213,7 @@ def latest_issue(rows: DataFrame, intervals: DataFrame) -> DataFrame:
     cond = ((F.col("r.token_id") == F.col("iv.token_id"))
             & (F.col("iv.issue_ms") <= F.col("r.ts_ms"))
             & (F.col("iv.next_ms").isNull() | (F.col("r.ts_ms") < F.col("iv.next_ms"))))
-    return r.join(iv, cond, "left").select("r.*", "iv.issue_ms", "iv.purpose", "iv.admin_id")
+    return r.join(iv, cond, "left").select("r.*", "iv.issue_ms", "iv.issue_seq", "iv.purpose", "iv.admin_id")
 
 
 def _expired(ts_ms: Column, issue_ms: Column, ttl_s: int) -> Column:
