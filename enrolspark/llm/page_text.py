@@ -54,6 +54,13 @@ class Block(NamedTuple):
     linked: float
 
 
+#: Elements that need no end tag, by the tag that ends them.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
+            "tr": ("td", "th", "tr"), "option": ("option",)}
+#: A block's path has its innermost elements, so many at most.
+DEPTH = 64
+
+
 class _Blocks(HTMLParser):
     """Splits a page at its block-level tags."""
 
@@ -67,7 +74,7 @@ class _Blocks(HTMLParser):
     def flush(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            path = tuple(n for _, names in self.open for n in names)
+            path = tuple(n for _, names in self.open[-DEPTH:] for n in names)
             self.blocks.append(Block(path, text, min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
@@ -80,7 +87,7 @@ class _Blocks(HTMLParser):
         self.flush()
         if tag in VOID:
             return
-        if self.open and self.open[-1][0] == "p":
+        while self.open and self.open[-1][0] in ENDED_BY.get(tag, ()) + ("p",):
             self.open.pop()
         names = [w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall("[a-z]+", v.lower())]
         self.open.append((tag, (tag, *names)))
