@@ -100,7 +100,14 @@ def ingest(db: dict[str, DataFrame], posts: DataFrame, quota: DataFrame, resolve
     phone_ids = phone_ids.checkpoint()
     ev = ev.join(phone_ids, "c_phone", "left").withColumn(
         "customer_id", F.when(F.col("merge"), F.col("customer_id")))
+    return {"customers": customers, **add_records(db, ev, resolve_courses, bases)}
 
+
+def add_records(db: dict[str, DataFrame], ev: DataFrame, resolve_courses, bases: dict[str, int]) -> dict[str, DataFrame]:
+    """Registrations and consultations with those of the evaluated forms ``ev``, and the receipts.
+
+    ``ev`` names the customer of each merged form in ``customer_id``.
+    """
     reg = ev.filter(F.col("route") == REGISTER_ROUTE)
     reg = reg.withColumn("r_course", _ref_id(F.col("course_id"))) \
         .withColumn("r_class", _ref_id(F.col("course_class_id")))
@@ -158,7 +165,6 @@ def ingest(db: dict[str, DataFrame], posts: DataFrame, quota: DataFrame, resolve
 
     out_reg = receipts(reg, reg_base)
     out_con = receipts(con, con_base)
-    return {"customers": customers,
-            "registrations": db["registrations"].unionByName(reg_new),
+    return {"registrations": db["registrations"].unionByName(reg_new),
             "consultations": db["consultations"].unionByName(con_new),
             "receipts": out_reg.unionByName(out_con)}
