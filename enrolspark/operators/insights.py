@@ -109,3 +109,48 @@ def daily_intake_funnel(receipts: DataFrame, new_customers: DataFrame) -> DataFr
     people = new_customers.groupBy(utc_day(F.col("created_at")).alias("day")).agg(F.count("*").alias("new_customers"))
     return posts.join(people, "day", "left").select(
         "day", "posts", "accepted", F.coalesce("new_customers", F.lit(0)).cast("long").alias("new_customers"), "registrations", "consultations")
+
+
+def fee_balances(customers: DataFrame, registrations: DataFrame, course_classes: DataFrame, courses: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each customer owes: fees of the courses taken up, less completed payments.
+
+    A payment counts for the customer of the registration that it names, else for its own. Customers
+    with neither fees nor payments are left out.
+    """
+    money = "decimal(20,2)"
+    taken = registrations.filter("registration_type = 'register' and admin_status in ('enrolled', 'completed')")
+    classes = course_classes.select(F.col("id").alias("course_class_id"), F.col("course_id").alias("class_course"))
+    prices = courses.select(F.col("id").alias("course"), "price")
+    billed = (taken.join(classes, "course_class_id", "left").withColumn("course", F.coalesce("course_id", "class_course")).join(prices, "course", "left")
+              .groupBy("customer_id").agg(F.count("*").alias("billed"), F.count_if(F.col("price").isNull()).alias("unpriced"), F.sum("price").alias("due")))
+    named = registrations.select(F.col("id").alias("registration_id"), F.col("customer_id").alias("payer"))
+    paid = (payments.filter("payment_status = 'completed'").join(named, "registration_id", "left")
+            .groupBy(F.coalesce("payer", "customer_id").alias("customer_id")).agg(F.sum("amount").alias("paid")))
+    sums = billed.join(paid, "customer_id", "full").fillna(0, ["billed", "unpriced"]).withColumns(
+        {c: F.coalesce(F.col(c), F.lit(0)).cast(money) for c in ("due", "paid")})
+    return customers.select(F.col("id").alias("customer_id"), "full_name", "phone").join(sums, "customer_id").withColumn(
+        "balance", (F.col("due") - F.col("paid")).cast(money))
+
+
+def guessed_logins(logins: DataFrame, least: int = 5) -> DataFrame:
+    """Successful logins after at least ``least`` wrong passwords on the account since its last success.
+
+    ``logins`` are labelled attempts (see ``accounts.login_outcomes``). Few accounts can have most of the
+    attempts, so successes are counted by day first, and then within each day.
+    """
+    tries = logins.filter(F.col("outcome").isin("wrong_pw", "success")).select(
+        "seq", "ts", "admin_id", "ip", (F.col("outcome") == "success").alias("ok"), F.to_date("ts").alias("day"))
+    earlier = Window.partitionBy("admin_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = tries.groupBy("admin_id", "day").agg(F.count_if("ok").alias("n")).select("admin_id", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("admin_id", "day").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    tries = tries.withColumn("today", F.coalesce(F.count_if("ok").over(so_far), F.lit(0))).join(days, ["admin_id", "day"])
+    tries = tries.withColumn("run", F.col("before") + F.col("today"))
+    by_address = tries.filter("not ok").groupBy("admin_id", "run", "ip").agg(F.count("*").alias("n"), F.min("ts").alias("first"))
+    runs = by_address.groupBy("admin_id", "run").agg(F.sum("n").alias("failures"), F.min("first").alias("first_failure_at"),
+                                                     F.count("ip").alias("failing_addresses")).filter(F.col("failures") >= least)
+    wins = tries.filter("ok")
+    seen = wins.groupBy("admin_id", "ip").agg(F.min(F.struct("ts", "seq")).alias("first_win"))
+    return (wins.join(runs, ["admin_id", "run"]).join(by_address.select("admin_id", "run", "ip", "n"), ["admin_id", "run", "ip"], "left")
+            .join(seen, ["admin_id", "ip"]).select(
+                "seq", "ts", "admin_id", "ip", "failures", "first_failure_at", "failing_addresses",
+                F.col("n").isNotNull().alias("from_failing_address"), (F.col("first_win") < F.struct("ts", "seq")).alias("known_address")))

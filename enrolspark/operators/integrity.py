@@ -146,6 +146,11 @@ def _domain_checks(table: str) -> list[Column]:
     return checks
 
 
+def breaks_domain(table: str) -> Column:
+    """True for rows of which ``check_domains`` lists a value."""
+    return F.coalesce(*_domain_checks(table)).isNotNull()
+
+
 def check_domains(db: dict[str, DataFrame]) -> DataFrame:
     """Not-null, enumeration, length, sign and decimal-range violations.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import insights as O
+from ..operators.accounts import login_outcomes
 from ..sources.tables import distinct_seq, read_table
 from .intake import run_intake
 
@@ -44,6 +45,17 @@ s AS (SELECT id, course_id, capacity - enrolled AS free, sum(capacity - enrolled
 SELECT q.id AS registration_id, q.customer_id, q.course_id, q.position, s.id AS course_class_id
 FROM q LEFT JOIN s ON s.course_id = q.course_id AND q.position > s.last - s.free AND q.position <= s.last
 """
+FEE_BALANCES_SQL = """
+WITH b AS (SELECT r.customer_id AS id, count(*) AS billed, count(*) FILTER (c.price IS NULL) AS unpriced, sum(c.price) AS due
+           FROM registrations r LEFT JOIN course_classes k ON k.id = r.course_class_id LEFT JOIN courses c ON c.id = coalesce(r.course_id, k.course_id)
+           WHERE registration_type = 'register' AND admin_status IN ('enrolled', 'completed') GROUP BY 1),
+p AS (SELECT coalesce(r.customer_id, p.customer_id) AS id, sum(amount) AS paid FROM payments p LEFT JOIN registrations r ON r.id = p.registration_id
+      WHERE payment_status = 'completed' GROUP BY 1)
+SELECT c.id AS customer_id, full_name, phone, coalesce(billed, 0) AS billed, coalesce(unpriced, 0) AS unpriced,
+  CAST(coalesce(due, 0) AS DECIMAL(20, 2)) AS due, CAST(coalesce(paid, 0) AS DECIMAL(20, 2)) AS paid,
+  CAST(coalesce(due, 0) - coalesce(paid, 0) AS DECIMAL(20, 2)) AS balance
+FROM customers c LEFT JOIN b USING (id) LEFT JOIN p USING (id) WHERE b.id IS NOT NULL OR p.id IS NOT NULL
+"""
 
 
 def _log(spark, root, name):
@@ -71,3 +83,11 @@ def daily_intake_funnel(spark: SparkSession, root: str) -> DataFrame:
     out = run_intake(spark, root)
     known = read_table(spark, root, "customers").select("id")
     return O.daily_intake_funnel(out["receipts"], out["customers"].join(known, "id", "left_anti"))
+
+
+def fee_balances(spark: SparkSession, root: str) -> DataFrame:
+    return O.fee_balances(*(read_table(spark, root, n) for n in ("customers", "registrations", "course_classes", "courses", "payments")))
+
+
+def guessed_logins(spark: SparkSession, root: str) -> DataFrame:
+    return O.guessed_logins(login_outcomes(_log(spark, root, "login_attempts"), read_table(spark, root, "staff_accounts")))
