@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from enrolspark.llm import language_model, page_text, personal_data, quality_model, source_mix
+from enrolspark.llm import language_model, page_text, personal_data, quality_model, queries, source_mix
 from enrolspark.llm.decontaminate import find_overlaps, remove_overlaps
 from enrolspark.llm.line_dedup import drop_repeated_lines, line_groups
 from enrolspark.llm.ngram_join import drop_near_copies, least_matches, ngram_join
@@ -83,6 +83,26 @@ def test_fuzzy_lines_keep_their_first_occurrence(spark):
     assert got == {1: f"{line}\nonly here and nowhere", 2: "x\nanother line of words"}
 
 
+def test_repeated_lines_are_taken_out_of_the_texts(spark, tmp_path):
+    line = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, f"{line}\n--\nRead more"), (2, f"{line} end\nread more!\nonly here"), (3, None), (4, "READ MORE"),
+            (None, "one more text"), (None, "another text\none more text"), (5, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = Counter(tuple(r) for r in queries.repeated_lines(spark, str(tmp_path)).collect())
+    assert got == Counter([
+        (1, 2, 0, f"{line}\n--\nRead more"), (2, 3, 2, "only here"), (3, 0, 0, None), (4, 1, 1, ""),
+        (None, 1, 0, "one more text"), (None, 2, 1, "another text"), (5, 0, 0, "")])
+
+
+def test_lines_that_share_their_first_words_are_told_apart(spark):
+    # Made-up lines that share their first words, and are no copies but for the last two.
+    start = "all rights reserved by"
+    texts = [f"{start} " + " ".join(f"n{i}x{k}" for k in range(8)) for i in range(300)]
+    texts.append(texts[-1].replace("n299x7", "other"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc for r in line_groups(spark, docs).where("not first").collect()] == [300]
+
+
 def edits(a, b):
     """Words to insert, remove or replace to turn one list into the other."""
     row = list(range(len(b) + 1))
