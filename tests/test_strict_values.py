@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from enrolspark.functions.ids import whole_number
+from enrolspark.operators import claims
 from enrolspark.operators.claims import resolve_claims
 from enrolspark.operators.components import connected_components
 from enrolspark.operators.integrity import is_json_object, is_strict_json_object
@@ -63,3 +64,18 @@ def test_json_numbers_get_their_shortest_text(spark):
     got = parse_json_forms(spark.createDataFrame(
         posts, "seq long, ts timestamp, ip string, route string, content_type string, body string")).collect()
     assert {x: r.note for x, r in zip(want, sorted(got, key=lambda r: r.seq))} == want
+
+
+def test_chains_of_claims_settle_at_once_and_in_slices(spark, monkeypatch):
+    # Each row wants the value of the row before it. The first one can't move, so none can.
+    n = 12
+    holders = spark.createDataFrame([(i, f"v{i}") for i in range(n)], "row long, value string")
+    chain = spark.createDataFrame([(i, i, i, f"v{(i - 1) % n}", True) for i in range(n)],
+                                  "seq long, ts_ms long, row long, value string, eligible boolean")
+    calls, kind = [], type(chain)
+    plain = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self, *a, **k: calls.append(1) or plain(self, *a, **k))
+    assert not any(r.ok for r in resolve_claims(holders, chain).collect())
+    assert len(calls) <= 3
+    monkeypatch.setattr(claims, "SLICE", 4)
+    assert not any(r.ok for r in resolve_claims(holders, chain).collect())
