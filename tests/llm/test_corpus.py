@@ -1,9 +1,11 @@
 """Corpus operators on small made-up rows, against brute force or known answers."""
 
+import glob
 import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,13 +13,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from enrolspark.llm import language_model, page_text, personal_data, quality_model, queries, source_mix
+from enrolspark.llm import language_model, line_dedup, page_text, personal_data, quality_model, queries, source_mix
 from enrolspark.llm.decontaminate import find_overlaps, remove_overlaps
 from enrolspark.llm.line_dedup import drop_repeated_lines, line_groups
 from enrolspark.llm.ngram_join import drop_near_copies, least_matches, ngram_join
 from enrolspark.llm.quality_rules import RULES, apply_rules, at_most, learn_cutoffs, safe_cutoff
 from enrolspark.llm.shard_table import assign_shards, fill_table
 from enrolspark.llm.words import scan
+from enrolspark.session import drop_shuffles
 
 SCHEMA = "doc_id long, text string, lang string, source string, slot string"
 ODD = [(1, None, "en", "a", "x"), (2, "", None, None, "x"), (2, "", None, None, "x"), (None, "one two", "en", "a", None),
@@ -135,6 +138,31 @@ def test_edited_lines_are_found_like_by_brute_force(spark):
     assert got == {group.index(g) for g in set(group)}
 
 
+def test_only_possible_copies_have_their_texts_read(spark):
+    line = [f"w{i}" for i in range(60)]
+    others = {"replaced": line[:48] + [f"x{i}" for i in range(12)], "removed": line[12:], "unlike": line[:30] + [f"x{i}" for i in range(30)]}
+    def marked(rows):
+        odd, even = line_dedup._parities("h")
+        return spark.createDataFrame(rows, "name string, text string").withColumn("h", line_dedup._hashes(F.col("text"))).select(
+            "name", F.size("h").cast("long").alias("line"), odd.alias("odd"), even.alias("even"))
+    pairs = marked([("line", " ".join(line))]).alias("a").crossJoin(marked([(k, " ".join(v)) for k, v in others.items()]).alias("b"))
+    assert {r.name for r in pairs.where(line_dedup._may_be_copies("a", "b", 0.8)).select("b.name").collect()} == {"replaced", "removed"}
+
+
+def test_shuffle_files_go_with_their_step(spark, tmp_path):
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", None) or "/tmp"
+    files = lambda: set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data"))
+    before = files()
+    with drop_shuffles(spark):
+        spark.range(1000).groupBy(F.col("id") % 7).count().write.parquet(str(tmp_path / "counts"))
+    for _ in range(50):  # Spark deletes them in the background
+        if files() <= before:
+            break
+        time.sleep(0.2)
+    assert files() <= before
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == 7
+
+
 def test_short_lines_and_lines_without_spaces_are_compared(spark):
     texts = ["Read more\n7\n--\n", "read more!\n7\nRead less", "今日は天気がとても良いです。", "今日は天気がとても良いでは"]
     docs = spark.createDataFrame([(i, t, "en", "s", None) for i, t in enumerate(texts)], SCHEMA)
