@@ -292,3 +292,24 @@ def test_subwords_are_counted_in_all_texts(spark):
             want[b * 2 * language_model.GROUPS + a * 7 % language_model.GROUPS] += 1
             want[(a * 2 + 1) * language_model.GROUPS + b * 7 % language_model.GROUPS] += 1
     assert got == want
+
+
+def test_network_learns_from_all_places_of_all_texts(spark):
+    """A long text counts in full, and each place of the texts is seen once in a round."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], language_model.FILE), encoding="utf-8") as f:
+        rules = f.read()
+    texts = ["one two three", "", "It's 12 o'clock, Zoë! <|endoftext|> \x01", "one two " * 15_000, "été-x9"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    coded = rows.mapInArrow(language_model._encode(spark.sparkContext.broadcast(rules)), "text string, codes binary").collect()
+    tokenizer, places = language_model.Subwords(rules).tokenizer, 0
+    for r in coded:
+        got, first, sizes = language_model._decode(pa.array([r.codes], pa.binary()))
+        want = tokenizer.encode(r.text.lower().split(" "), is_pretokenized=True, add_special_tokens=False).ids
+        if "\x01" not in r.text:
+            assert got[1:-1].tolist() == want
+        assert sizes.sum() == len(got) - 2 and first.tolist() == [0, len(got)]
+        places += len(got)
+    model = language_model.start(np.ones((49_408, 2 * language_model.GROUPS), np.float32))
+    found = spark.createDataFrame(coded, "text string, codes binary").repartition(2).mapInArrow(
+        language_model._fit_part(spark.sparkContext.broadcast(model)), "place long, total double, n long, steps long")
+    assert found.where("place = 0").agg(F.sum("n")).first()[0] == places > 30_000
